@@ -1,0 +1,16 @@
+"""Join conditions on grouping keys where null is an ordinary value."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+
+def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """``left.k <=> right.k`` for every key, so a null group key matches itself."""
+    cond = None
+    for key in keys:
+        part = left[key].eqNullSafe(right[key])
+        cond = part if cond is None else cond & part
+    return cond
