@@ -49,3 +49,16 @@ def percent_sql(numerator: str, denominator: str, places: int = 2) -> str:
     return (f"(CASE WHEN ({denominator}) = 0 THEN NULL ELSE "
             f"sign({n}) * sign({d}) * ((abs({n}) * {200 * scale} + abs({d})) // (2 * abs({d}))) "
             f"/ CAST({scale} AS DOUBLE) END)")
+
+
+def mean_rounded(total: Column, count: Column, places: int = 2) -> Column:
+    """Exact mean ``total / count`` of decimal values rounded half up to ``places``, as a double.
+
+    ``total`` must be a decimal with at most ``places`` decimals; null when ``count`` is 0.
+    """
+    scale = 10 ** places
+    units = (total * F.lit(scale)).cast("decimal(38,0)")
+    n = count.cast("decimal(38,0)")
+    steps = F.call_function("div", F.abs(units) * F.lit(2) + n, n * F.lit(2))
+    value = (F.signum(units) * steps.cast("double")) / F.lit(float(scale))
+    return F.when(count > 0, value)
