@@ -39,10 +39,12 @@ def sequence_neighbours(df: DataFrame, entity: str, day: str, tiebreak: str,
             rows = rows.withColumn(f"__n_{c}", F.lead(c, 1).over(in_day))
 
     values = F.struct(*[F.col(c) for c in carry])
+    # Null tie-breaks sort first, as in the in-day window.
+    position = F.struct(F.col(tiebreak).isNotNull(), F.col(tiebreak))
     days = df.withColumn("__k", key).groupBy("__k").agg(
         F.count(F.lit(1)).alias("__day_rows"),
-        F.min_by(values, F.col(tiebreak)).alias("__first"),
-        F.max_by(values, F.col(tiebreak)).alias("__last"))
+        F.min_by(values, position).alias("__first"),
+        F.max_by(values, position).alias("__last"))
     per_entity = Window.partitionBy(F.col("__k.e")).orderBy(F.col("__k.d").asc_nulls_first())
     days = (days
             .withColumn("__prev_day_last", F.lag("__last", 1).over(per_entity))
