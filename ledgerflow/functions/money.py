@@ -12,20 +12,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def percent(numerator: Column, denominator: Column, places: int = 2) -> Column:
-    """``numerator / denominator * 100`` rounded half up to ``places``, as a double."""
+# Below this magnitude, amounts with at most two decimals fit the 64-bit fast path.
+_FAST_LIMIT = 10 ** 12
+
+
+def percent(numerator: Column, denominator: Column, places: int = 2, cents: bool = False) -> Column:
+    """``numerator / denominator * 100`` rounded half up to ``places``, as a double.
+
+    With ``cents=True`` (both operands are amounts with at most two decimals)
+    values below 10^12 take a 64-bit integer path, which gives the same result
+    as the decimal path much faster; larger values fall back to decimals.
+    """
     scale = 10 ** places
-    num = F.abs(numerator) * F.lit(200 * scale) + F.abs(denominator)
-    den = F.abs(denominator) * F.lit(2)
-    steps = F.call_function("div", num, den)
     sign = F.signum(numerator) * F.signum(denominator)
-    value = (sign * steps.cast("double")) / F.lit(float(scale))
+
+    def rounded(n: Column, d: Column) -> Column:
+        steps = F.call_function("div", F.abs(n) * F.lit(200 * scale) + F.abs(d), F.abs(d) * F.lit(2))
+        return (sign * steps.cast("double")) / F.lit(float(scale))
+
+    value = rounded(numerator, denominator)
+    if cents:
+        small = (F.abs(numerator) < F.lit(_FAST_LIMIT)) & (F.abs(denominator) < F.lit(_FAST_LIMIT))
+        fast = rounded((numerator * 100).cast("long"), (denominator * 100).cast("long"))
+        value = F.when(small, fast).otherwise(value)
     return F.when(denominator == 0, F.lit(None).cast("double")).otherwise(value)
 
 
 def margin_pct(profit: Column, sales: Column) -> Column:
     """Row margin: profit as a percentage of sales, two places; null when either is null or sales is 0."""
-    return percent(profit, sales)
+    return percent(profit, sales, cents=True)
 
 
 def round_money(value: Column, places: int = 2) -> Column:

@@ -97,7 +97,7 @@ FROM shop_orders WHERE region IS NOT NULL GROUP BY region ORDER BY region
 def category_margin(orders: DataFrame) -> DataFrame:
     """Profit as a percentage of sales per category (ratio of sums), largest first."""
     sums = orders.groupBy("category").agg(F.sum("profit").alias("p"), F.sum("sales").alias("s"))
-    out = sums.select("category", percent(F.col("p"), F.col("s")).alias("profit_margin"))
+    out = sums.select("category", percent(F.col("p"), F.col("s"), cents=True).alias("profit_margin"))
     return out.orderBy(F.col("profit_margin").desc_nulls_last(), F.col("category").asc_nulls_last())
 
 
@@ -376,7 +376,7 @@ def region_sales_share(orders: DataFrame) -> DataFrame:
     total = regions.agg(F.sum("total_sales_region_wise").cast("decimal(28,2)").alias("total_company_sales"))
     joined = regions.crossJoin(F.broadcast(total))
     out = joined.select("region", "total_sales_region_wise", "total_company_sales",
-                        percent(F.col("total_sales_region_wise"), F.col("total_company_sales")).alias("sales_pct"))
+                        percent(F.col("total_sales_region_wise"), F.col("total_company_sales"), cents=True).alias("sales_pct"))
     return out.orderBy(F.col("sales_pct").desc_nulls_last(), F.col("region").asc_nulls_last())
 
 

@@ -90,6 +90,11 @@ def test_percent_rounds_half_up_exactly(spark):
                                 (Decimal("2.00"), Decimal("3.00"))], "p decimal(18,2), s decimal(18,2)")
     got = [r[0] for r in df.select(percent(F.col("p"), F.col("s"))).collect()]
     assert got == [12.5, -12.5, None, None, 66.67]
+    fast = [r[0] for r in df.select(percent(F.col("p"), F.col("s"), cents=True)).collect()]
+    assert fast == got
+    big = spark.createDataFrame([(Decimal("2000000000000.00"), Decimal("3000000000000.00"))],
+                                "p decimal(28,2), s decimal(28,2)")
+    assert big.select(percent(F.col("p"), F.col("s"), cents=True)).first()[0] == 66.67
     means = spark.createDataFrame([(Decimal("0.05"),), (Decimal("0.10"),)], "m decimal(20,2)")
     assert means.agg(mean_rounded(F.sum("m"), F.count("m"))).first()[0] == 0.08
 

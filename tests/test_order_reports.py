@@ -1,5 +1,7 @@
 """Order reports compared with their SQL statement run on DuckDB at sf0.01."""
 
+import os
+
 import pytest
 
 from ledgerflow.plans import cleaning_jobs as C
@@ -52,3 +54,10 @@ ORDERED = {R.orders_sorted_job, R.category_margin_job, R.region_sales_share_job,
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001, ordered=job in ORDERED)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_tables(spark, job, sql):
+    """The small tables with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same_rows(job(spark, folder), sql, folder, ordered=job in ORDERED)
