@@ -56,7 +56,7 @@ def exact_mean(total: Column, count: Column) -> Column:
 def percent_sql(numerator: str, denominator: str, places: int = 2) -> str:
     """The same rounding as ``percent`` written as portable SQL over decimal operands.
 
-    Used by the reference queries the tests run on DuckDB.
+    The tests run SQL written with it on DuckDB and compare the results.
     """
     scale = 10 ** places
     n = f"CAST(({numerator}) * {scale * 100} AS HUGEINT)"
