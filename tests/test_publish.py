@@ -108,3 +108,10 @@ def test_stages_are_named(spark, sf001, scratch):
 def test_sales_report_summary(spark, sf001, scratch):
     assert_same_rows(B.sales_report_job(spark, sf001, f"{scratch}/report"), B.REGIONAL_SUMMARY_SQL, sf001, ordered=True)
     assert len(glob.glob(f"{scratch}/report/summary/part-*.parquet")) == 1
+
+
+def test_daily_enrich_and_reconcile(spark, sf001, scratch):
+    assert_same_rows(B.daily_enrich_publish_job(spark, sf001, base=f"{scratch}/enrich"),
+                     B.DAILY_ENRICH_PUBLISH_SQL, sf001)
+    assert_same_rows(B.output_reconcile_job(spark, sf001, base=f"{scratch}/enrich2"),
+                     B.OUTPUT_RECONCILE_SQL, sf001)
