@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,3 +37,10 @@ def schema_with(df: DataFrame, added: str) -> T.StructType:
 def parts_for(total_bytes: int, bytes_each: int, least: int = 48) -> int:
     """How many parts keep each under ``bytes_each``, but enough of them to occupy a cluster."""
     return max(least, -(-int(total_bytes or 0) // bytes_each))
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what a task holds beside its input stays small."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, rows):
+            yield batch.slice(k, rows)

@@ -20,7 +20,7 @@ def _fold(doc_id: Column) -> Column:
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model learnt from the labelled documents outside the held-out fold."""
     labels = table(spark, data_dir, "labels").where(_fold(F.col("doc_id")) != 0).select("doc_id", "toxic")
-    return toxicity.train(table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train(table(spark, data_dir, "documents"), labels)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

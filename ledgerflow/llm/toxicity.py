@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.frames import schema_with, without
+from ledgerflow.llm.frames import in_slices, schema_with, without
 
 WINDOW_BYTES = 128
 OVERLAP_BYTES = 12
@@ -120,22 +120,25 @@ class ToxicityModel:
         self.weight = w
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-          toxic_texts: int = 1500, ordinary_texts: int = 4500) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "toxic", toxic_texts: int = 1500, ordinary_texts: int = 4500) -> ToxicityModel:
     """Train both dictionaries and their calibration on labelled texts.
 
-    At most ``toxic_texts`` and ``ordinary_texts`` different texts, chosen by their hash, are used.
-    That bound is the only one: scoring reads every text. Rows with a null text or label are skipped. Without both classes there is nothing to
-    tell them apart by, and every text scores 0.5 or the one class that was seen.
+    About ``toxic_texts`` and ``ordinary_texts`` labels at most, chosen by the hash of their ids, are
+    looked up among the documents. That bound is the only one: scoring reads every text. Null labels and
+    null texts are skipped, repeated texts count once. Without both classes there is nothing to tell them
+    apart by, and every text scores 0.5 or the one class that was seen.
     """
-    known = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()) \
-        .select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    texts: dict[int, list[str]] = {}
-    for label, most in ((1, toxic_texts), (0, ordinary_texts)):
-        rows = known.where(F.col("label") == label).withColumn("order", F.xxhash64("text")) \
-            .dropDuplicates(["order"]).orderBy("order").limit(most).collect()
-        texts[label] = [r["text"] for r in rows]
-    return fit(texts[1], texts[0])
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    share = F.when(F.col("label") == 1, toxic_texts / max(sizes.get(1, 1), 1)).otherwise(ordinary_texts / max(sizes.get(0, 1), 1))
+    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
+    found = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
+        .join(F.broadcast(chosen), "id").select("label", "text")
+    texts: dict[int, set[str]] = {0: set(), 1: set()}
+    for row in found.toLocalIterator():
+        texts[row["label"]].add(row["text"])
+    return fit(sorted(texts[1]), sorted(texts[0]))
 
 
 def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
@@ -170,7 +173,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         two = model.compressors()
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [model.evidence(t.as_py(), *two) for t in batch.column(at)]
             scores = model.score(np.array(found).reshape(-1, 9))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
