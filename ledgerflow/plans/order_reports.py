@@ -555,3 +555,49 @@ def distinct_order_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISTINCT_ORDER_ROWS_SQL = "SELECT DISTINCT customer, region, category FROM shop_orders"
+
+
+CATEGORY_COLUMNS = {"Appliances": "appliances", "Office Supplies": "office_supplies", "Apparel": "apparel",
+                    "Home Decor": "home_decor", "Toys": "toys", "Groceries": "groceries",
+                    "Sporting Goods": "sporting_goods", "Books": "books"}
+
+
+def region_category_pivot(orders: DataFrame) -> DataFrame:
+    """Sales per region with one column per category; ``other`` takes null and unknown categories."""
+    listed = F.coalesce(F.col("category").isin(list(CATEGORY_COLUMNS)), F.lit(False))
+    cells = [F.sum(F.when(F.col("category") == c, F.col("sales"))).alias(name) for c, name in CATEGORY_COLUMNS.items()]
+    return orders.groupBy("region").agg(*cells, F.sum(F.when(~listed, F.col("sales"))).alias("other"))
+
+
+def region_category_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return region_category_pivot(shop_orders(spark, data_dir))
+
+
+REGION_CATEGORY_PIVOT_SQL = "SELECT region, " + ", ".join(
+    f"sum(sales) FILTER (WHERE category = '{c}') AS {name}" for c, name in CATEGORY_COLUMNS.items()) + """,
+    sum(sales) FILTER (WHERE category IS NULL OR category NOT IN (""" + ", ".join(
+    f"'{c}'" for c in CATEGORY_COLUMNS) + """)) AS other
+FROM shop_orders GROUP BY region
+"""
+
+
+def customer_region_share(orders: DataFrame) -> DataFrame:
+    """Each customer's share of its region's sales in per cent, rounded once from the exact quotient."""
+    pairs = orders.groupBy("customer", "region").agg(F.sum("sales").alias("total_sales"))
+    regions = orders.groupBy("region").agg(F.sum("sales").alias("region_sales"))
+    joined = join_lookup(pairs, regions, ["region"])
+    return joined.select("customer", "region", "total_sales", "region_sales",
+                         percent(F.col("total_sales"), F.col("region_sales"), cents=True).alias("share_pct"))
+
+
+def customer_region_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_region_share(shop_orders(spark, data_dir))
+
+
+CUSTOMER_REGION_SHARE_SQL = f"""
+WITH pairs AS (SELECT customer, region, sum(sales) AS total_sales FROM shop_orders GROUP BY customer, region),
+     regions AS (SELECT region, sum(sales) AS region_sales FROM shop_orders GROUP BY region)
+SELECT p.customer, p.region, p.total_sales, r.region_sales,
+       {percent_sql("p.total_sales", "r.region_sales")} AS share_pct
+FROM pairs p JOIN regions r ON p.region IS NOT DISTINCT FROM r.region
+"""

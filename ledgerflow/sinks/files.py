@@ -62,10 +62,11 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_single_parquet(report: DataFrame, path: str) -> None:
     """Write a small report as exactly one Parquet file.
 
-    ``coalesce(1)`` funnels every row through one task, so this is only for
-    reports whose size is bounded (one row per region, per category, ...).
+    Only the finished rows meet in one task, so this is for reports whose size
+    is bounded (one row per region, per category, ...); the work behind them
+    keeps its own parallelism.
     """
-    report.coalesce(1).write.mode("overwrite").parquet(path)
+    report.repartition(1).write.mode("overwrite").parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:

@@ -95,7 +95,7 @@ def csv_data_lines(files: DataFrame, encoding: str = "UTF-8", skip: int = 0,
 
 def _raw_fields(line: Column, columns: Sequence[str]) -> Column:
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return F.from_csv(line, schema)
+    return F.from_csv(line, schema, {"escape": '"'})
 
 
 def typed_cell(raw: Column, dtype: str) -> Column:

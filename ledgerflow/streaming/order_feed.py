@@ -16,6 +16,8 @@ the last run stopped and never repeats a file.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +29,7 @@ FEED_CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"',
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 SINK_CSV_OPTIONS = {**FEED_CSV_OPTIONS, "header": "true"}
 DEFAULT_RUN_SECONDS = 300
+FILES_A_BATCH = 500
 
 
 def keep_positive(records: DataFrame) -> DataFrame:
@@ -35,36 +38,40 @@ def keep_positive(records: DataFrame) -> DataFrame:
     return kept.withColumn("sales_doubled", F.col("sales") * 2)
 
 
-def read_feed_stream(spark: SparkSession, drop_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_feed_stream(spark: SparkSession, drop_dir: str, max_files_per_trigger: int = FILES_A_BATCH) -> DataFrame:
     """Streaming records of every file in ``drop_dir`` (sub-folders included), oldest first."""
     reader = (spark.readStream.schema(FEED_SCHEMA).options(**FEED_CSV_OPTIONS)
-              .option("recursiveFileLookup", "true"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", max_files_per_trigger))
     return reader.csv(drop_dir)
 
 
-def _run(query: StreamingQuery, seconds: int) -> None:
-    """Wait for an ``availableNow`` run to finish, stopping it after ``seconds`` at most."""
-    try:
-        finished = query.awaitTermination(seconds)
-        if not finished:
-            query.stop()
-        if query.exception() is not None:
-            raise query.exception()
-    finally:
-        if query.isActive:
-            query.stop()
+def _drain(start: Callable[[], StreamingQuery], seconds: float) -> None:
+    """Run an ``availableNow`` stream until no file is waiting, in runs of about ``seconds``.
+
+    A run that reaches its limit is stopped and started again from its checkpoint. One that
+    committed no batch in that time gets twice as long the next time, so the backlog always ends.
+    """
+    while True:
+        query = start()
+        try:
+            finished = query.awaitTermination(seconds)
+            progressed = query.lastProgress is not None
+        finally:
+            if query.isActive:
+                query.stop()
+        if finished:
+            return
+        if not progressed:
+            seconds *= 2
 
 
 def start_feed(spark: SparkSession, drop_dir: str, out_dir: str, checkpoint: str,
-               seconds: int = DEFAULT_RUN_SECONDS) -> None:
+               seconds: float = DEFAULT_RUN_SECONDS) -> None:
     """Process every new file in ``drop_dir`` and append the kept records to CSV in ``out_dir``."""
     kept = keep_positive(read_feed_stream(spark, drop_dir))
-    query = (kept.writeStream.format("csv").options(**SINK_CSV_OPTIONS)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start(out_dir))
-    _run(query, seconds)
+    _drain(lambda: kept.writeStream.format("csv").options(**SINK_CSV_OPTIONS)
+           .option("checkpointLocation", checkpoint).outputMode("append")
+           .trigger(availableNow=True).start(out_dir), seconds)
 
 
 def read_feed_output(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -97,7 +104,7 @@ def region_totals(records: DataFrame) -> DataFrame:
 
 
 def start_region_totals(spark: SparkSession, drop_dir: str, out_dir: str, checkpoint: str,
-                        seconds: int = DEFAULT_RUN_SECONDS) -> None:
+                        seconds: float = DEFAULT_RUN_SECONDS) -> None:
     """Running regional totals kept in the stream's state store.
 
     Each micro-batch writes the regions it updated to ``<out_dir>/batch_id=<n>``
@@ -109,9 +116,8 @@ def start_region_totals(spark: SparkSession, drop_dir: str, out_dir: str, checkp
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    query = (totals.writeStream.outputMode("update").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query, seconds)
+    _drain(lambda: totals.writeStream.outputMode("update").foreachBatch(publish)
+           .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(), seconds)
 
 
 def read_region_totals(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -38,6 +38,8 @@ CASES = [
     (R.positive_sales_orders_job, R.POSITIVE_SALES_ORDERS_SQL),
     (R.missing_profit_orders_job, R.MISSING_PROFIT_ORDERS_SQL),
     (R.distinct_order_rows_job, R.DISTINCT_ORDER_ROWS_SQL),
+    (R.region_category_pivot_job, R.REGION_CATEGORY_PIVOT_SQL),
+    (R.customer_region_share_job, R.CUSTOMER_REGION_SHARE_SQL),
     (C.rename_columns_map_job, C.RENAME_COLUMNS_MAP_SQL),
     (C.drop_columns_strict_job, C.DROP_COLUMNS_STRICT_SQL),
     (C.fill_missing_values_job, C.FILL_MISSING_VALUES_SQL),
