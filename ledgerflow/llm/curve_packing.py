@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.frames import settled
+from ledgerflow.llm.frames import in_slices, settled
 from ledgerflow.llm.tokens import shared_definition, slices, tokenizer
 
 DIMENSIONS, BITS, HASHED = 3, 10, 256
@@ -115,7 +115,7 @@ def pack_along_curve(docs: DataFrame, length: int = 2048, end_id: int = 1, token
     id_size = tokenizer(shared.value).id_type
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, 500):
             rows: list[tuple] = []
             names = batch.column(0)
             for k, (raw, count, begin) in enumerate(zip(*[batch.column(c).to_pylist() for c in (1, 2, 3)])):

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import component_roots
-from ledgerflow.llm.frames import schema_with, settled, without
+from ledgerflow.llm.frames import in_slices, schema_with, settled, without
 
 SEED = 42
 _SHINGLES_AT_ONCE = 100_000
@@ -56,7 +56,7 @@ def with_fingerprints(docs: DataFrame, shingle: int = 3, text_col: str = "text")
     at = docs.columns.index(text_col)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             prints = pa.array([fingerprint(t.as_py(), shingle) for t in batch.column(at)], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, prints], names=[*batch.schema.names, "fingerprint"])
 

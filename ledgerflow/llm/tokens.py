@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 _KEPT_WORDS = 400_000
+_KEPT_CHUNKS = 200_000
 _BEYOND_LATIN = regex.compile(r"[^\x00-ɏ]")
 
 
@@ -68,7 +69,7 @@ class WordCachedTokenizer:
             return [self._direct(t) for t in texts]
         plain = [None if _BEYOND_LATIN.search(t) or any(s in t for s in self.special) else t.lower().split()
                  for t in texts]
-        if len(self.chunks) > _KEPT_WORDS:
+        if len(self.chunks) > _KEPT_CHUNKS:
             self.chunks.clear()
         if len(self.words) > _KEPT_WORDS:
             self.words.clear()
