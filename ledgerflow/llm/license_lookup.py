@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.frames import without
-
 _NO_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
 LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
 AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
@@ -58,9 +56,9 @@ def canonical_digest(text: Column) -> Column:
 
 
 def known_digests(spark: SparkSession, licenses: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Canonical digests of known licence texts: license_id, digest. A fixed list, small enough to broadcast."""
+    """Canonical digests of known licence texts: digest, license_id. A fixed list, small enough to broadcast."""
     table = spark.createDataFrame(licenses or KNOWN_LICENSES, "license_id string, text string")
-    return table.select("license_id", canonical_digest(F.col("text")).alias("digest")).dropDuplicates(["digest"])
+    return table.groupBy(canonical_digest(F.col("text")).alias("digest")).agg(F.min("license_id").alias("license_id"))
 
 
 def find_licenses(docs: DataFrame, licenses: list[tuple[str, str]] | None = None, id_col: str = "doc_id",
@@ -71,16 +69,18 @@ def find_licenses(docs: DataFrame, licenses: list[tuple[str, str]] | None = None
     whole text is, or null) and ``stated_licenses`` (the licences named by lines of the text, sorted and
     without repeats). Null, empty and purely decorative texts match nothing. Extra columns are left out.
 
-    Only lines long enough and short enough to be a known notice are digested. Lookups happen row by
-    row in a constant map, so a source with a third of all rows is no group anywhere.
+    Whole texts are hash-joined to the known digests, which every task holds, so a source with a third
+    of all rows is no group anywhere. Lines long enough and short enough to be a known notice are
+    digested too, and looked up row by row in a map of the same digests.
     """
-    known = licenses or KNOWN_LICENSES
-    digests = {r["digest"]: r["license_id"] for r in known_digests(docs.sparkSession, known).collect()}
-    joined = F.create_map(*[F.lit(v) for pair in digests.items() for v in pair])
-    lines = F.split(F.coalesce(text_col, F.lit("")), r"\R")
-    longest = 2 * max(len(text) for _, text in known if "\n" not in text)
-    stated = F.transform(F.filter(lines, lambda s: F.length(s).between(8, longest)),
-                         lambda s: joined[canonical_digest(s)])
-    digest = canonical_digest(F.coalesce(text_col, F.lit("")))
-    return docs.select(id_col, digest.alias("text_digest"), joined[digest].alias("license_id"),
-                       F.array_sort(F.array_distinct(F.array_compact(stated))).alias("stated_licenses"))
+    texts = licenses or KNOWN_LICENSES
+    known = known_digests(docs.sparkSession, texts)
+    notices = F.create_map(*[F.lit(v) for row in known.collect() for v in row])
+    longest = 2 * max((len(text) for _, text in texts if "\n" not in text), default=0)
+    text = F.coalesce(text_col, F.lit(""))
+    stated = F.transform(F.filter(F.split(text, r"\R"), lambda s: F.length(s).between(8, longest)),
+                         lambda s: notices[canonical_digest(s)])
+    found = docs.select(F.col(id_col), canonical_digest(text).alias("text_digest"),
+                        F.array_sort(F.array_distinct(F.array_compact(stated))).alias("stated_licenses"))
+    return found.join(F.broadcast(known), found["text_digest"] == known["digest"], "left") \
+        .select(id_col, "text_digest", "license_id", "stated_licenses")
