@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (contamination, curve_packing, license_lookup, near_copies, page_text, repeated_passages,
-                            token_rows, toxicity, vector_search)
+from ledgerflow.llm import (contamination, curve_packing, language_id, license_lookup, near_copies, page_text,
+                            repeated_passages, token_rows, toxicity, vector_search)
 from ledgerflow.llm.frames import table
 
 FOLDS = 5
@@ -80,3 +80,12 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-copy group of every document, named by its smallest id."""
     groups = near_copies.near_copy_groups(table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language that every document is written in, learnt from the documents outside the held-out fold."""
+    docs = table(spark, data_dir, "documents")
+    model = language_id.train(docs.where(_fold(F.col("doc_id")) != 0))
+    judged = language_id.with_language(docs.select("doc_id", "text"), model)
+    return judged.select("doc_id", (_fold(F.col("doc_id")) == 0).alias("held_out"), "lang_pred",
+                         F.col("lang_score").alias("score"))
