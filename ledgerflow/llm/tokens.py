@@ -16,9 +16,30 @@ import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-_KEPT_WORDS = 400_000
-_KEPT_CHUNKS = 200_000
-_BEYOND_LATIN = regex.compile(r"[^\x00-ɏ]")
+_KEPT_WORDS = 200_000
+_KEPT_CHUNKS = 300_000
+# Texts for the library's own path: beyond the Latin letters, or with characters that only Python takes for white space.
+_UNUSUAL = regex.compile(r"[^\x00-\x1B\x20-ɏ]")
+
+
+class Kept:
+    """Ids by word in two generations: when the recent one is full, what went unused since the last time goes."""
+
+    def __init__(self, most: int):
+        self.most = most
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def renew(self) -> None:
+        if len(self.recent) > self.most:
+            self.older, self.recent = self.recent, {}
+
+    def missing(self, wanted: set[str]) -> list[str]:
+        """Those of ``wanted`` that are not known; all others are recent from now on."""
+        new = wanted.difference(self.recent)
+        again = new.intersection(self.older)
+        self.recent.update(zip(again, map(self.older.__getitem__, again)))
+        return list(new.difference(again))
 
 
 class WordCachedTokenizer:
@@ -33,8 +54,7 @@ class WordCachedTokenizer:
         self.closes = np.zeros(self.library.get_vocab_size(), bool)
         for token, number in self.library.get_vocab().items():
             self.closes[number] = token.endswith("</w>")
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.words, self.chunks = Kept(_KEPT_WORDS), Kept(_KEPT_CHUNKS)
 
     @staticmethod
     def _word_pattern(definition: dict) -> regex.Pattern | None:
@@ -59,7 +79,7 @@ class WordCachedTokenizer:
             ids = np.array(found.ids, self.id_type)
             raw, start = ids.tobytes(), 0
             for stop in ((np.flatnonzero(self.closes[ids]) + 1) * size).tolist():
-                self.words[words[at]] = raw[start:stop]
+                self.words.recent[words[at]] = raw[start:stop]
                 start, at = stop, at + 1
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -67,21 +87,17 @@ class WordCachedTokenizer:
         texts = [t or "" for t in texts]
         if self.pattern is None:
             return [self._direct(t) for t in texts]
-        plain = [None if _BEYOND_LATIN.search(t) or any(s in t for s in self.special) else t.lower().split()
-                 for t in texts]
-        if len(self.chunks) > _KEPT_CHUNKS:
-            self.chunks.clear()
-        if len(self.words) > _KEPT_WORDS:
-            self.words.clear()
-        new = list(set().union(*[p for p in plain if p is not None]).difference(self.chunks))
+        plain = [None if _UNUSUAL.search(t) or any(s in t for s in self.special) else t.lower().split() for t in texts]
+        self.words.renew()
+        self.chunks.renew()
+        new = self.chunks.missing(set().union(*[p for p in plain if p is not None]))
         parts = [self.pattern.findall(chunk) for chunk in new]
-        unknown = list(set().union(*parts).difference(self.words))
+        unknown = self.words.missing(set().union(*parts))
         if unknown:
             self._learn(unknown)
-        known = self.words.__getitem__
-        for chunk, words in zip(new, parts):
-            self.chunks[chunk] = b"".join(map(known, words))
-        known = self.chunks.__getitem__
+        known = self.words.recent.__getitem__
+        self.chunks.recent.update(zip(new, [b"".join(map(known, words)) for words in parts]))
+        known = self.chunks.recent.__getitem__
         return [self._direct(t) if p is None else b"".join(map(known, p)) for t, p in zip(texts, plain)]
 
 
