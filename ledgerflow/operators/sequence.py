@@ -1,73 +1,91 @@
-"""Per-entity sequences (previous / next row, running number) that survive a hot entity.
-
-A window partitioned by customer alone puts the hottest customer, a tenth of
-all orders, into one task. Orders are instead windowed by (customer, day):
-inside a day the previous, next and running number come from an ordinary
-window. The rows a day needs from its neighbours (the last order of the
-previous day, the first of the next, the number of earlier orders) come from a
-day summary with one row per (customer, day); its window per customer holds
-at most one row per calendar day.
-
-Sequence order: the date ascending with null dates first, then the tie-break
-column ascending.
+"""Previous, next and running values along ordered series, whatever the length of one series.
+
+A window partitioned by customer puts the busiest customer into one task, and one by customer and day
+still does so with a customer whose dates are missing. Here the whole table is sorted over range
+partitions, so a long series lies in several of them. Windows run inside each partition; what a series needs from
+the partitions before and after comes from a table of edges with two rows for each partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import materialize
+
+_EARLIER = (Window.unboundedPreceding, -1)
+
+
+def _laid_out(df: DataFrame, series: Column, order: Sequence[Column]) -> DataFrame:
+    """``df`` sorted by series and order, with its partition and place fixed by a checkpoint."""
+    laid = df.withColumn("__series", F.struct(series.alias("s"))).orderBy("__series", *order)
+    return materialize(laid.withColumn("__part", F.spark_partition_id()).withColumn("__at", F.monotonically_increasing_id()))
+
+
+def _edges(laid: DataFrame, value: Column, highest: Column | None = None) -> DataFrame:
+    """What the first and the last series of each partition get from other partitions.
+
+    One row for each partition: ``__head`` is its first series, with the number of earlier rows of it, their last
+    value and their highest; ``__tail`` its last series, with the first value that follows.
+    """
+    row = F.struct("__series", value.alias("value"))
+    ends = laid.groupBy("__part").agg(F.min_by(row, "__at").alias("first"), F.max_by(row, "__at").alias("last"))
+    last = laid.join(F.broadcast(ends.select("__part", F.col("last.__series").alias("__tail"))), "__part") \
+        .where(F.col("__series") == F.col("__tail")).groupBy("__part").agg(
+            F.count(F.lit(1)).alias("rows"), F.max(F.lit(None) if highest is None else highest).alias("highest"))
+    heads = ends.select("__part", F.lit(False).alias("is_tail"), "first.*", F.lit(None).cast("long").alias("rows"))
+    tails = ends.join(last, "__part").select("__part", F.lit(True).alias("is_tail"), "last.*", "rows", "highest")
+    along = Window.partitionBy("__series").orderBy("__part", "is_tail")
+    before, after = along.rowsBetween(*_EARLIER), along.rowsBetween(1, Window.unboundedFollowing)
+    found = heads.unionByName(tails, allowMissingColumns=True).select(
+        "__part", "is_tail", "__series", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows"),
+        F.max("highest").over(before).alias("highest"),
+        F.last(F.when(F.col("is_tail"), F.struct("value")), True).over(before).alias("previous"),
+        F.first(F.when(~F.col("is_tail"), F.struct("value")), True).over(after).alias("next"))
+    side = lambda tail, *names: F.first(F.when(F.col("is_tail") == tail, F.struct("__series", *names)), True)
+    return materialize(found.groupBy("__part").agg(side(False, "rows", "highest", "previous").alias("__head"),
+                                                   side(True, "next").alias("__tail")))
+
 
 def sequence_neighbours(df: DataFrame, entity: str, day: str, tiebreak: str,
                         carry: Sequence[str], prev: bool = True, nxt: bool = True,
                         number: str | None = None) -> DataFrame:
     """Add ``prev_<c>`` / ``next_<c>`` for each ``c`` in ``carry`` and an optional 1-based ``number``.
 
-    Entity and day keys compare null-safely: a null customer is one customer
-    and a null date is one day, placed before all others.
+    Rows of an entity follow each other by day, then tie-break, nulls first. Rows without an entity are one entity.
     """
-    key = F.struct(F.col(entity).alias("e"), F.col(day).alias("d"))
-    rows = df.withColumn("__k", key)
-    in_day = Window.partitionBy("__k").orderBy(F.col(tiebreak).asc_nulls_first())
-    rows = rows.withColumn("__rn", F.row_number().over(in_day))
-    for c in carry:
-        if prev:
-            rows = rows.withColumn(f"__p_{c}", F.lag(c, 1).over(in_day))
-        if nxt:
-            rows = rows.withColumn(f"__n_{c}", F.lead(c, 1).over(in_day))
-
-    values = F.struct(*[F.col(c) for c in carry])
-    # Null tie-breaks sort first, as in the in-day window.
-    position = F.struct(F.col(tiebreak).isNotNull(), F.col(tiebreak))
-    days = df.withColumn("__k", key).groupBy("__k").agg(
-        F.count(F.lit(1)).alias("__day_rows"),
-        F.min_by(values, position).alias("__first"),
-        F.max_by(values, position).alias("__last"))
-    per_entity = Window.partitionBy(F.col("__k.e")).orderBy(F.col("__k.d").asc_nulls_first())
-    days = (days
-            .withColumn("__prev_day_last", F.lag("__last", 1).over(per_entity))
-            .withColumn("__next_day_first", F.lead("__first", 1).over(per_entity))
-            .withColumn("__rows_before", F.coalesce(
-                F.sum("__day_rows").over(per_entity.rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0))))
-    days = days.select("__k", "__day_rows", "__prev_day_last", "__next_day_first", "__rows_before")
-
-    # Both sides are hash-partitioned on the (entity, day) struct; struct equality
-    # treats null fields as equal, so null customers and dates join to themselves.
-    joined = rows.join(days, "__k", "inner")
-    out = joined
-    for c in carry:
-        if prev:
-            out = out.withColumn(f"prev_{c}", F.when(F.col("__rn") == 1, F.col(f"__prev_day_last.{c}"))
-                                 .otherwise(F.col(f"__p_{c}")))
-        if nxt:
-            out = out.withColumn(f"next_{c}", F.when(F.col("__rn") == F.col("__day_rows"),
-                                                     F.col(f"__next_day_first.{c}"))
-                                 .otherwise(F.col(f"__n_{c}")))
+    laid = _laid_out(df, F.col(entity), [F.col(day).asc_nulls_first(), F.col(tiebreak).asc_nulls_first()])
+    values = F.struct(*[F.col(c) for c in carry]) if carry else F.struct(F.lit(0))
+    # One row for each partition: bounded by the shuffle width.
+    rows = laid.join(F.broadcast(_edges(laid, values)), "__part")
+    here = Window.partitionBy("__part", "__series").orderBy("__at")
+    from_before = F.col("__series") == F.col("__head.__series")
+    added = []
+    if prev:
+        rows = rows.withColumn("__previous", F.coalesce(
+            F.lag(F.struct(values.alias("value"))).over(here), F.when(from_before, F.col("__head.previous"))))
+        added += [F.col(f"__previous.value.{c}").alias(f"prev_{c}") for c in carry]
+    if nxt:
+        rows = rows.withColumn("__next", F.coalesce(
+            F.lead(F.struct(values.alias("value"))).over(here),
+            F.when(F.col("__series") == F.col("__tail.__series"), F.col("__tail.next"))))
+        added += [F.col(f"__next.value.{c}").alias(f"next_{c}") for c in carry]
     if number:
-        out = out.withColumn(number, (F.col("__rows_before") + F.col("__rn")).cast("int"))
-    helpers = ["__k", "__rn", "__day_rows", "__prev_day_last", "__next_day_first", "__rows_before"]
-    helpers += [f"__p_{c}" for c in carry if prev] + [f"__n_{c}" for c in carry if nxt]
-    return out.drop(*[h for h in helpers if h in out.columns])
+        earlier = F.when(from_before, F.col("__head.rows")).otherwise(0)
+        rows = rows.withColumn("__number", (F.row_number().over(here) + earlier).cast("int"))
+        added.append(F.col("__number").alias(number))
+    return rows.select(*[F.col(f"`{c}`") for c in df.columns], *added)
+
+
+def highest_before(df: DataFrame, series: Column, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the highest ``value`` among rows of the same series with a smaller ``order``.
+
+    ``order`` is a whole number without nulls; rows that share it do not count for each other.
+    """
+    laid = _laid_out(df, series, [F.col(order)])
+    rows = laid.join(F.broadcast(_edges(laid, F.lit(0), F.col(value))), "__part")
+    here = Window.partitionBy("__part", "__series").orderBy(order).rangeBetween(*_EARLIER)
+    earlier = F.when(F.col("__series") == F.col("__head.__series"), F.col("__head.highest"))
+    return rows.select(*[F.col(f"`{c}`") for c in df.columns], F.greatest(F.max(value).over(here), earlier).alias(out))

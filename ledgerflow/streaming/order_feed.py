@@ -45,7 +45,7 @@ def read_feed_stream(spark: SparkSession, drop_dir: str, max_files_per_trigger:
     return reader.csv(drop_dir)
 
 
-def _drain(start: Callable[[], StreamingQuery], seconds: float) -> None:
+def drain(start: Callable[[], StreamingQuery], seconds: float) -> None:
     """Run an ``availableNow`` stream until no file is waiting, in runs of about ``seconds``.
 
     A run that reaches its limit is stopped and started again from its checkpoint. One that
@@ -69,7 +69,7 @@ def start_feed(spark: SparkSession, drop_dir: str, out_dir: str, checkpoint: str
                seconds: float = DEFAULT_RUN_SECONDS) -> None:
     """Process every new file in ``drop_dir`` and append the kept records to CSV in ``out_dir``."""
     kept = keep_positive(read_feed_stream(spark, drop_dir))
-    _drain(lambda: kept.writeStream.format("csv").options(**SINK_CSV_OPTIONS)
+    drain(lambda: kept.writeStream.format("csv").options(**SINK_CSV_OPTIONS)
            .option("checkpointLocation", checkpoint).outputMode("append")
            .trigger(availableNow=True).start(out_dir), seconds)
 
@@ -116,7 +116,7 @@ def start_region_totals(spark: SparkSession, drop_dir: str, out_dir: str, checkp
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    _drain(lambda: totals.writeStream.outputMode("update").foreachBatch(publish)
+    drain(lambda: totals.writeStream.outputMode("update").foreachBatch(publish)
            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(), seconds)
 
 

@@ -17,7 +17,7 @@ from ledgerflow.operators import ranking
 from ledgerflow.operators.aggregates import UnknownAggregateError, named_aggregate
 from ledgerflow.operators.cleaning import UnknownColumnError, drop_strict, fill_missing, rename_columns
 from ledgerflow.operators.ordering import number_in_order
-from ledgerflow.operators.sequence import sequence_neighbours
+from ledgerflow.operators.sequence import highest_before, sequence_neighbours
 
 SCHEMA = "id bigint, g string, v decimal(18,2), d date"
 
@@ -67,7 +67,25 @@ def test_top_ties_keeps_all_ties_and_all_null_groups(spark):
     assert got == [1, 2, 4, 5]
 
 
-def test_sequence_matches_window(spark, table):
+@pytest.fixture(params=["true", "false"])
+def coalesced(spark, request):
+    """Small tables in one partition, or series spread over several."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_highest_before_matches_brute_force(spark, table, coalesced):
+    rows = [(k // 3, g, d) for k, (_, g, _, d) in enumerate(_rows())]
+    df = spark.createDataFrame(rows, "id long, g string, d date").repartition(3)
+    got = highest_before(df, F.col("g"), "id", "d", "top").collect()
+    want = [(k, g, d, max((e for j, h, e in rows if h == g and j < k and e), default=None)) for k, g, d in rows]
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
+def test_sequence_matches_window(spark, table, coalesced):
     got = sequence_neighbours(table, "g", "d", "id", ["v", "d"], number="n")
     w = Window.partitionBy("g").orderBy(F.col("d").asc_nulls_first(), F.col("id").asc_nulls_first())
     want = (table.withColumn("prev_v", F.lag("v").over(w)).withColumn("prev_d", F.lag("d").over(w))

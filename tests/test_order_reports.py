@@ -5,6 +5,7 @@ import os
 import pytest
 
 from ledgerflow.plans import cleaning_jobs as C
+from ledgerflow.plans import late_orders as L
 from ledgerflow.plans import order_reports as R
 from ledgerflow.plans import quality_jobs as Q
 from tests.compare import assert_same_rows
@@ -40,6 +41,7 @@ CASES = [
     (R.distinct_order_rows_job, R.DISTINCT_ORDER_ROWS_SQL),
     (R.region_category_pivot_job, R.REGION_CATEGORY_PIVOT_SQL),
     (R.customer_region_share_job, R.CUSTOMER_REGION_SHARE_SQL),
+    (L.late_order_report_job, L.LATE_ORDER_REPORT_SQL),
     (C.rename_columns_map_job, C.RENAME_COLUMNS_MAP_SQL),
     (C.drop_columns_strict_job, C.DROP_COLUMNS_STRICT_SQL),
     (C.fill_missing_values_job, C.FILL_MISSING_VALUES_SQL),
