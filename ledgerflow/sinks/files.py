@@ -38,6 +38,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
+def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files with a header each, their columns named by it and typed by all of their content.
+
+    Quoted fields may hold commas, quotes and line breaks. An empty field is null, quoted or not. A
+    file whose header differs from the others' fails the read.
+    """
+    table = spark.read.options(**CSV_OPTIONS, multiLine="true", inferSchema="true", enforceSchema="false").csv(path)
+    return table.select(*[F.nullif(f"`{f.name}`", F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType)
+                          else F.col(f"`{f.name}`") for f in table.schema.fields])
+
+
 def write_json_records(df: DataFrame, path: str) -> None:
     """One JSON object per row, null fields written as ``null``."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
