@@ -5,7 +5,9 @@ import os
 import pytest
 
 from ledgerflow.plans import cleaning_jobs as C
+from ledgerflow.plans import customer_reports as K
 from ledgerflow.plans import late_orders as L
+from ledgerflow.plans import monthly_report as M
 from ledgerflow.plans import order_reports as R
 from ledgerflow.plans import quality_jobs as Q
 from tests.compare import assert_same_rows
@@ -42,6 +44,9 @@ CASES = [
     (R.region_category_pivot_job, R.REGION_CATEGORY_PIVOT_SQL),
     (R.customer_region_share_job, R.CUSTOMER_REGION_SHARE_SQL),
     (L.late_order_report_job, L.LATE_ORDER_REPORT_SQL),
+    (K.customer_rfm_scores_job, K.CUSTOMER_RFM_SCORES_SQL),
+    (K.customer_account_merge_job, K.CUSTOMER_ACCOUNT_MERGE_SQL),
+    (M.monthly_region_report_job, M.MONTHLY_REGION_REPORT_SQL),
     (C.rename_columns_map_job, C.RENAME_COLUMNS_MAP_SQL),
     (C.drop_columns_strict_job, C.DROP_COLUMNS_STRICT_SQL),
     (C.fill_missing_values_job, C.FILL_MISSING_VALUES_SQL),
