@@ -43,11 +43,6 @@ def margin_pct(profit: Column, sales: Column) -> Column:
     return percent(profit, sales, cents=True)
 
 
-def round_money(value: Column, places: int = 2) -> Column:
-    """Half-up rounding of a decimal amount (``round``, not banker's ``bround``)."""
-    return F.round(value, places)
-
-
 def exact_mean(total: Column, count: Column) -> Column:
     """Mean as a double from an exact decimal sum and a count."""
     return F.try_divide(total, count.cast("decimal(20,0)")).cast("double")

@@ -24,17 +24,17 @@ def _laid_out(df: DataFrame, series: Column, order: Sequence[Column]) -> DataFra
     return materialize(laid.withColumn("__part", F.spark_partition_id()).withColumn("__at", F.monotonically_increasing_id()))
 
 
-def _edges(laid: DataFrame, value: Column, highest: Column | None = None) -> DataFrame:
+def _edges(laid: DataFrame, value: Column, highest: Column | None = None, amount: Column | None = None) -> DataFrame:
     """What the first and the last series of each partition get from other partitions.
 
-    One row for each partition: ``__head`` is its first series, with the number of earlier rows of it, their last
-    value and their highest; ``__tail`` its last series, with the first value that follows.
+    One row for each partition: ``__head`` is its first series, with the number of earlier rows of it (or the sum of
+    their ``amount``), their last value and their highest; ``__tail`` its last series, with the first value that follows.
     """
     row = F.struct("__series", value.alias("value"))
     ends = laid.groupBy("__part").agg(F.min_by(row, "__at").alias("first"), F.max_by(row, "__at").alias("last"))
     last = laid.join(F.broadcast(ends.select("__part", F.col("last.__series").alias("__tail"))), "__part") \
         .where(F.col("__series") == F.col("__tail")).groupBy("__part").agg(
-            F.count(F.lit(1)).alias("rows"), F.max(F.lit(None) if highest is None else highest).alias("highest"))
+            F.sum(F.lit(1) if amount is None else amount).alias("rows"), F.max(F.lit(None) if highest is None else highest).alias("highest"))
     heads = ends.select("__part", F.lit(False).alias("is_tail"), "first.*", F.lit(None).cast("long").alias("rows"))
     tails = ends.join(last, "__part").select("__part", F.lit(True).alias("is_tail"), "last.*", "rows", "highest")
     along = Window.partitionBy("__series").orderBy("__part", "is_tail")
@@ -89,3 +89,12 @@ def highest_before(df: DataFrame, series: Column, order: str, value: str, out: s
     here = Window.partitionBy("__part", "__series").orderBy(order).rangeBetween(*_EARLIER)
     earlier = F.when(F.col("__series") == F.col("__head.__series"), F.col("__head.highest"))
     return rows.select(*[F.col(f"`{c}`") for c in df.columns], F.greatest(F.max(value).over(here), earlier).alias(out))
+
+
+def total_before(df: DataFrame, series: Column, order: Sequence[Column], amount: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of the whole number ``amount`` over all rows of the same series that come earlier."""
+    laid = _laid_out(df, series, order)
+    rows = laid.join(F.broadcast(_edges(laid, F.lit(0), amount=F.col(amount))), "__part")
+    here = Window.partitionBy("__part", "__series").orderBy("__at").rowsBetween(*_EARLIER)
+    earlier = F.when(F.col("__series") == F.col("__head.__series"), F.col("__head.rows")).otherwise(0)
+    return rows.select(*[F.col(f"`{c}`") for c in df.columns], (F.coalesce(F.sum(amount).over(here), F.lit(0)) + earlier).alias(out))

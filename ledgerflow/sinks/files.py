@@ -9,10 +9,10 @@ fields explicitly.
 from __future__ import annotations
 
 import datetime as dt
-import math
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,14 +70,15 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_single_parquet(report: DataFrame, path: str) -> None:
-    """Write a small report as exactly one Parquet file.
+def write_single_parquet(report: DataFrame, path: str, *order: Column) -> None:
+    """Write a small report as exactly one Parquet file, its rows sorted by ``order`` if given.
 
     Only the finished rows meet in one task, so this is for reports whose size
     is bounded (one row per region, per category, ...); the work behind them
     keeps its own parallelism.
     """
-    report.repartition(1).write.mode("overwrite").parquet(path)
+    single = report.repartition(1)
+    (single.sortWithinPartitions(*order) if order else single).write.mode("overwrite").parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
@@ -118,13 +119,16 @@ def write_for_run_date(report: DataFrame, base: str, run_date: str, single_file:
     return target
 
 
-def write_many(report: DataFrame, csv_path: str, parquet_path: str) -> DataFrame:
+def write_many(report: DataFrame, csv_path: str, parquet_path: str,
+               check: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Compute ``report`` once (checkpointed) and write it as CSV and as Parquet.
 
-    Because the report is materialised before either write starts, a failure
-    while computing it leaves both targets untouched.
+    Because the report is materialised and given to ``check`` before either write
+    starts, a failure in either leaves both targets untouched.
     """
     fixed = materialize(report)
+    if check is not None:
+        check(fixed)
     write_csv(fixed, csv_path)
     write_parquet(fixed, parquet_path)
     return fixed
@@ -161,7 +165,3 @@ def read_json_envelopes(spark: SparkSession, path: str, key: str, schema: T.Stru
     docs = spark.read.schema(doc_schema).json(path)
     rows = docs.select(F.col("status"), F.explode("data").alias("r"))
     return rows.select(*[F.col(f"r.{c}") for c in schema.names], "status")
-
-
-def is_nan(value) -> bool:
-    return isinstance(value, float) and math.isnan(value)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.quality import NullKeyError
 from ledgerflow.plans import batch_jobs as B
 from ledgerflow.plans import publish_jobs as P
+from ledgerflow.sinks import files as S
+from ledgerflow.sources import jdbc as J
 from ledgerflow.sources.tables import shop_orders
 from tests.compare import assert_same_rows, normalise
 
@@ -115,3 +117,24 @@ def test_daily_enrich_and_reconcile(spark, sf001, scratch):
                      B.DAILY_ENRICH_PUBLISH_SQL, sf001)
     assert_same_rows(B.output_reconcile_job(spark, sf001, base=f"{scratch}/enrich2"),
                      B.OUTPUT_RECONCILE_SQL, sf001)
+
+
+def test_a_report_that_contradicts_its_orders_is_not_published(spark, sf001, scratch):
+    orders = shop_orders(spark, sf001)
+    P.check_region_totals(P.region_totals(orders), orders)
+    for wrong in (P.region_totals(orders.where("region is not null")), P.region_totals(orders).union(P.region_totals(orders.limit(0)
+                  .union(orders.limit(1))))):
+        with pytest.raises(P.InvalidReportError):
+            S.write_many(wrong, f"{scratch}/r.csv", f"{scratch}/r.parquet", lambda report: P.check_region_totals(report, orders))
+    assert not os.path.exists(f"{scratch}/r.csv") and not os.path.exists(f"{scratch}/r.parquet")
+
+
+def test_fractions_stay_numbers_in_the_database(spark):
+    rows = [(1, 0.1), (2, float("nan")), (3, float("-inf")), (4, None), (None, 2.5)]
+    df = spark.createDataFrame(rows, "k long, v double")
+    props = J.connection_properties()
+    J.replace_table(df, J.IN_PROCESS_URL, "fractions", props)
+    stored = spark.read.jdbc(J.IN_PROCESS_URL, "fractions", properties=props)
+    assert {c.lower(): t for c, t in stored.dtypes}["v"] == "double"
+    got = J.read_table(spark, J.IN_PROCESS_URL, "fractions", props, df.schema, "k", 1, 4, 3).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, rows))
