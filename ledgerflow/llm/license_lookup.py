@@ -14,8 +14,22 @@ INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHA
 DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the distribution."""
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission."""
+_BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF
+THE POSSIBILITY OF SUCH DAMAGE."""
 
-# Standard licence texts and the one-line notices by which works state a licence.
+# Standard licence texts, each below its title, and the one-line notices by which works state a licence.
 KNOWN_LICENSES = [
     ("MIT", f"""MIT License
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
@@ -28,7 +42,10 @@ The above copyright notice and this permission notice shall be included in all c
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
 provided that the above copyright notice and this permission notice appear in all copies.
 {_ISC_WARRANTY}"""),
-    ("0BSD", f"""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+    ("BSD-2-Clause", f"BSD 2-Clause License\n{_BSD}\n{_BSD_WARRANTY}"),
+    ("BSD-3-Clause", f"BSD 3-Clause License\n{_BSD}\n{_BSD_NAMES}\n{_BSD_WARRANTY}"),
+    ("0BSD", f"""BSD Zero Clause License
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted.
 {_ISC_WARRANTY}"""),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -49,15 +66,23 @@ EQUIVALENT = [("licence", "license"), ("licencing", "licensing"), ("sub-license"
 
 def canonical_digest(text: Column) -> Column:
     """SHA-256 of a text without case, punctuation, copyright lines and differences of spelling."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright\b|\(c\)|©).*$", " ")
+    plain = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright\b(?!\s+(notice|holder|owner|law|and\b))|\(c\)\W*\d|©).*$", " ")
     for spelling, standard in EQUIVALENT:
         plain = F.replace(plain, F.lit(spelling), F.lit(standard))
     return F.sha2(F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), 256)
 
 
 def known_digests(spark: SparkSession, licenses: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Canonical digests of known licence texts: digest, license_id. A fixed list, small enough to broadcast."""
-    table = spark.createDataFrame(licenses or KNOWN_LICENSES, "license_id string, text string")
+    """Canonical digests of known licence texts: digest, license_id. A fixed list, small enough to broadcast.
+
+    A text of several lines starts with its title, which a copy may lack or extend by "The" and the short name.
+    """
+    texts = []
+    for name, text in licenses or KNOWN_LICENSES:
+        title, _, body = text.partition("\n")
+        titles = [title, f"The {title}", f"{title} ({name})", f"The {title} ({name})", ""] if body else [title]
+        texts += [(name, f"{t}\n{body}") for t in titles]
+    table = spark.createDataFrame(texts, "license_id string, text string")
     return table.groupBy(canonical_digest(F.col("text")).alias("digest")).agg(F.min("license_id").alias("license_id"))
 
 
@@ -70,16 +95,13 @@ def find_licenses(docs: DataFrame, licenses: list[tuple[str, str]] | None = None
     without repeats). Null, empty and purely decorative texts match nothing. Extra columns are left out.
 
     Whole texts are hash-joined to the known digests, which every task holds, so a source with a third
-    of all rows is no group anywhere. Lines long enough and short enough to be a known notice are
-    digested too, and looked up row by row in a map of the same digests.
+    of all rows is no group anywhere. Every line is digested too, and looked up row by row in a map of
+    the same digests.
     """
-    texts = licenses or KNOWN_LICENSES
-    known = known_digests(docs.sparkSession, texts)
+    known = known_digests(docs.sparkSession, licenses)
     notices = F.create_map(*[F.lit(v) for row in known.collect() for v in row])
-    longest = 2 * max((len(text) for _, text in texts if "\n" not in text), default=0)
     text = F.coalesce(text_col, F.lit(""))
-    stated = F.transform(F.filter(F.split(text, r"\R"), lambda s: F.length(s).between(8, longest)),
-                         lambda s: notices[canonical_digest(s)])
+    stated = F.transform(F.split(text, r"\R"), lambda line: notices[canonical_digest(line)])
     found = docs.select(F.col(id_col), canonical_digest(text).alias("text_digest"),
                         F.array_sort(F.array_distinct(F.array_compact(stated))).alias("stated_licenses"))
     return found.join(F.broadcast(known), found["text_digest"] == known["digest"], "left") \

@@ -56,7 +56,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages that stand earlier in the corpus are gone."""
     left = repeated_passages.remove_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
     blank = r"[\x20\x09-\x0D]+"
-    words = F.regexp_replace(F.regexp_replace("kept_text", blank, " "), "^ | $", "")
+    words = F.trim(F.regexp_replace("kept_text", blank, " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
