@@ -62,7 +62,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page."""
-    pages = page_text.with_main_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    pages = page_text.with_main_text(pages, model=page_text.fit_blocks(pages))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
