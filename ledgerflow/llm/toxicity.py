@@ -25,7 +25,7 @@ from ledgerflow.llm.frames import in_slices, schema_with, without
 WINDOW_BYTES = 128
 OVERLAP_BYTES = 12
 STEM_LENGTHS = (4, 5, 6, 7, 8, 10)
-STEM_BYTES = 2048
+STEM_BYTES = 2048  # at least; every typical stem is kept
 COMMON_BYTES = 8192
 _LETTERS = bytes(c if c >= 0x80 or chr(c).isalpha() else 0x20 for c in range(256)).lower()
 
@@ -150,11 +150,11 @@ def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
         common.update(w for w in text.split())
     shared = b" ".join(w for w, _ in sorted(common.items(), key=lambda x: (-x[1], x[0]))[:COMMON_BYTES])[:COMMON_BYTES]
 
-    def dictionary(own: int) -> bytes:
-        stems = _typical(counts[own], len(learn[own]), counts[1 - own], len(learn[1 - own]))
-        return (b" " + b" ".join(stems)[:STEM_BYTES - 2] + b" ").rjust(STEM_BYTES, b"\0") + shared
-
-    model = ToxicityModel(dictionary(1), dictionary(0))
+    stems = [b" %s " % b" ".join(_typical(counts[own], len(learn[own]), counts[1 - own], len(learn[1 - own])))
+             for own in (1, 0)]
+    # Both are as long as the longer one needs, so that the shared words lie at the same distance.
+    width = max(STEM_BYTES, *map(len, stems))
+    model = ToxicityModel(*(part.rjust(width, b"\0") + shared for part in stems))
     judged = [(t, 1.0) for t in toxic] + [(t, 0.0) for t in ordinary]
     if judged:
         two = model.compressors()
