@@ -2,7 +2,7 @@
 
 Both sides are normalised to lower-case words of letters and digits. The hashes of all
 benchmark windows are broadcast as one sorted array per pass, each pass holding a bounded
-number of them; the windows of every document are looked up in it and hits are verified
+number of them and writing what it found before the next one starts; the windows of every document are looked up in it and hits are verified
 against the benchmark's own words.
 """
 
@@ -12,10 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.frames import in_slices, schema_with, without
+from ledgerflow.llm.frames import in_slices, schema_with, settled, without
 from ledgerflow.llm.wordhash import ALPHANUMERIC, Words, blocks, covered, text_bytes, text_without, window_hashes, words_of
 
 ADDED = "n_words long, n_hit long, item_ids array<string>, clean_text string"
@@ -67,15 +68,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     An empty benchmark leaves every document clean.
 
     A benchmark of more than ``windows_a_pass`` windows is looked up in several passes over the
-    documents, so what is broadcast at once stays bounded however large the benchmark is.
+    documents. Each pass is written to the checkpoint folder and its broadcast released before the
+    next begins, so what driver and executors hold at once stays bounded however large the benchmark is.
     """
     docs = without(docs, ["n_words", "n_hit", "item_ids", "clean_text", "_hits"])
-    grams = benchmark_windows(benchmark, window, item_col, item_text_col)
+    grams = settled(benchmark_windows(benchmark, window, item_col, item_text_col))
     passes = max(1, -(-grams.count() // windows_a_pass))
     names = docs.columns
     found = docs.withColumn("_hits", F.expr("cast(array() as array<struct<start:int,length:int,item:string>>)"))
     for k in range(passes):
-        found = _marked(found, grams.where(F.pmod("hash", F.lit(passes)) == k), text_col)
+        found, shared = _marked(found, grams.where(F.pmod("hash", F.lit(passes)) == k), text_col)
+        if k < passes - 1:
+            found = settled(found)
+            shared.unpersist()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -101,8 +106,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     return found.mapInArrow(cut, schema_with(docs, ADDED))
 
 
-def _marked(docs: DataFrame, grams: DataFrame, text_col: str) -> DataFrame:
-    """``docs`` with the hits of one bounded set of benchmark windows added to ``_hits``."""
+def _marked(docs: DataFrame, grams: DataFrame, text_col: str) -> tuple[DataFrame, Broadcast]:
+    """``docs`` with the hits of one bounded set of benchmark windows added to ``_hits``, and the broadcast set."""
     known: dict[int, dict[int, dict[bytes, list[str]]]] = {}
     for row in grams.collect():
         known.setdefault(row["length"], {}).setdefault(row["hash"], {}) \
@@ -116,16 +121,21 @@ def _marked(docs: DataFrame, grams: DataFrame, text_col: str) -> DataFrame:
         for batch in in_slices(batches):
             data, offsets = text_bytes(batch.column(text_at))
             hits = batch.column(batch.num_columns - 1).to_pylist()
+            named = set()
             for a, b in blocks(offsets):
                 words = words_of(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], ALPHANUMERIC, lower=True)
                 for length, ordered in sets.items():
                     hashed, whole = window_hashes(words, length)
                     at = np.minimum(np.searchsorted(ordered, hashed), len(ordered) - 1)
                     for k in np.flatnonzero(whole & (ordered[at] == hashed)).tolist():
-                        items = known[length][int(hashed[k:k + 1].view(np.int64)[0])].get(_gram(words, k, length), ())
-                        hits[a + words.doc[k]] += [{"start": int(words.position[k]), "length": length, "item": i}
-                                                   for i in items]
+                        row, gram = a + int(words.doc[k]), _gram(words, k, length)
+                        items = known[length][int(hashed[k:k + 1].view(np.int64)[0])].get(gram, ())
+                        # A window names its items once a document, at later places it only marks its words.
+                        if (row, gram) in named:
+                            items = items[:1]
+                        named.add((row, gram))
+                        hits[row] += [{"start": int(words.position[k]), "length": length, "item": i} for i in items]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(hits, batch.schema.types[-1])],
                                              schema=batch.schema)
 
-    return docs.mapInArrow(look_up, docs.schema)
+    return docs.mapInArrow(look_up, docs.schema), shared
