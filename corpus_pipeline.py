@@ -1,7 +1,8 @@
 """The corpus pipeline: raw documents to packed training sequences, stage by stage.
 
-Every stage takes what the one before it kept, written as Parquet and read again, so that a failure
-costs one stage and each decision can be looked up.
+Every stage takes what the one before it kept, written as Parquet and read again, so that each
+decision can be looked up. A run given the folder of one that broke off goes on behind its last
+finished stage.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-copy group."""
+    """Keep the first document of each near-copy group; rows that repeat its id stay with it."""
     groups = near_copy_groups(docs, shingle=3, max_bits=2)
     first = groups.where("component_id is null or doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").select(DOCUMENT)
@@ -66,11 +67,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder and return the packed pieces."""
+def _finished(spark: SparkSession, folder: str) -> str | None:
+    """The output of a stage that was written to its end, if one of its attempts was."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    attempts = files.listStatus(path(folder)) if files.exists(path(folder)) else []
+    done = (a.getPath().toString() for a in attempts if files.exists(path(a.getPath(), "_SUCCESS")))
+    return next(done, None)
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a data folder and return the packed pieces.
+
+    Stages are written below ``folder``, by default a new one. Those that an earlier run over the same
+    documents finished there are read and not computed again. Each attempt at a stage has a folder of its
+    own; one that broke off is left alone.
+    """
     docs = table(spark, sf_dir, "documents")
-    base = f"{output_dir(spark, 'corpus')}/{uuid.uuid4().hex[:8]}"
+    base = (folder or output_dir(spark, "corpus")).rstrip("/")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{base}/{name}")
-        docs = spark.read.parquet(f"{base}/{name}")
+        path = _finished(spark, f"{base}/{name}")
+        if path is None:
+            path = f"{base}/{name}/{uuid.uuid4().hex[:8]}"
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
