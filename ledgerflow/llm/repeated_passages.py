@@ -139,6 +139,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "d
 
     def extend(texts: pa.Table, notes: pa.Table) -> pa.Table:
         """Hashes of the whole windows around a chunk's repeated anchors."""
+        pa.default_memory_pool().release_unused()
         if not len(texts) or not len(notes):
             return _notes([])
         known = np.unique(np.concatenate([
@@ -174,6 +175,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "d
         return _notes(told)
 
     def finish(texts: pa.Table, notes: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # A worker handles many chunks, one after another.
         texts = texts.take(pc.sort_indices(texts, [(id_col, "ascending"), (text_col, "ascending")],
                                            null_placement="at_start")).drop_columns("_chunk")
         told: dict[int, list[np.ndarray]] = {0: [np.zeros(0, np.uint64)], 1: [np.zeros(0, np.uint64)]}
