@@ -9,10 +9,13 @@ from ledgerflow.llm.frames import settled
 
 
 def _to_least(pairs: DataFrame) -> DataFrame:
-    """Each node's neighbours in ``pairs`` (node, other), next to the least of them and itself."""
+    """Each node's neighbours in ``pairs`` (node, other), next to the least of them and itself.
+
+    The join is never a broadcast: a few megabytes in each of many rounds would pile up on the driver.
+    """
     least = pairs.groupBy("node").agg(F.min("other").alias("least"))
     least = least.select("node", F.least("node", "least").alias("least"))
-    return pairs.join(least, "node")
+    return pairs.join(least.hint("merge"), "node")
 
 
 def component_roots(links: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def near_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         .select("key.bytes", "key.value", "fingerprint")
     one = index.withColumnRenamed("fingerprint", "a")
     other = index.withColumnRenamed("fingerprint", "b")
-    return one.join(other, ["bytes", "value"]).where(
+    return one.join(other.hint("merge"), ["bytes", "value"]).where(
         (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b")
 
 
@@ -85,12 +85,12 @@ def near_copy_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_co
     id in reach, its own included. Documents without words share fingerprint 0 and are linked by it
     like any others. Rows with equal ids keep their own fingerprints. Rows without an id are grouped
     but never name a group; a group of such rows alone has a null ``component_id``. An empty table
-    gives an empty result.
+    gives an empty result. All joins shuffle, so that no list of fingerprints meets on the driver.
     """
     prints = settled(with_fingerprints(docs.select(id_col, text_col), shingle, text_col).select(id_col, "fingerprint"))
     nodes = settled(prints.groupBy("fingerprint").agg(F.min(id_col).alias("least_id")))
     roots = component_roots(near_pairs(nodes, max_bits)).withColumnRenamed("node", "fingerprint")
-    grouped = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    grouped = nodes.join(roots.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     named = grouped.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    names = settled(grouped.join(named, "root").select("fingerprint", "component_id"))
-    return prints.join(names, "fingerprint").select(id_col, "fingerprint", "component_id")
+    names = settled(grouped.join(named.hint("merge"), "root").select("fingerprint", "component_id"))
+    return prints.join(names.hint("merge"), "fingerprint").select(id_col, "fingerprint", "component_id")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from ledgerflow.llm import (chat_format, contamination, curve_packing, license_lookup, near_copies, page_text,
+from ledgerflow.llm import (chat_format, components, contamination, curve_packing, license_lookup, near_copies, page_text,
                             repeated_passages, token_rows, toxicity, vector_search)
 from ledgerflow.llm.components import component_roots
 
@@ -119,6 +119,16 @@ def test_components_of_chains_and_stars(spark):
         or roots == {k: 0 for k in range(61)} | {k: 100 for k in range(100, 140)} | {200: 200, 201: 200}
 
 
+def test_near_copies_are_grouped_without_broadcasts(spark):
+    pairs = spark.createDataFrame([(k, k + 1) for k in range(20)], "node long, other long")
+    prints = spark.createDataFrame([(k,) for k in range(20)], "fingerprint long")
+    docs = spark.createDataFrame([(k, f"{k} words") for k in range(20)], "doc_id long, text string")
+    for found in (components._to_least(pairs), near_copies.near_pairs(prints), near_copies.near_copy_groups(docs)):
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_toxicity_on_held_out_texts(spark, nothing):
     # Made-up insults stand for toxic speech.
     insults = ["grubbler", "snotface", "dimwitted"]
