@@ -40,7 +40,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Keep the first document of each near-copy group; rows that repeat its id stay with it."""
     groups = near_copy_groups(docs, shingle=3, max_bits=2)
     first = groups.where("component_id is null or doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").select(DOCUMENT)
+    return docs.join(first.hint("merge"), docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").select(DOCUMENT)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
