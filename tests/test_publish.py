@@ -34,6 +34,24 @@ def test_json_round_trip_and_array_form(spark, sf001, scratch):
     assert [r["order_id"] for r in rows] == [1, 2]
 
 
+def test_large_json_files_are_read_in_splits(spark, scratch):
+    rows = [(k, None if k % 3 else f"Größe {k}") for k in range(20_000)]
+    df = spark.createDataFrame(rows, "order_id long, customer string")
+    S.write_json_records(df.coalesce(1), f"{scratch}/a b")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        back = S.read_json_records(spark, f"{scratch}/a b", df.schema)
+        most = back.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert most < 5_000 and sorted(map(tuple, back.collect())) == rows
+        with open(f"{scratch}/a b/array.json", "w") as out:  # an array beside the lines, made up for the test
+            out.write('\n [\n  {"order_id": -1,\n   "customer": "x"}]\n')
+        assert sorted(map(tuple, S.read_json_records(spark, f"{scratch}/a b", df.schema).collect())) == [(-1, "x"), *rows]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_parquet_and_partitioned_round_trips(spark, sf001, scratch):
     _same_as_orders(spark, P.parquet_round_trip_job(spark, sf001, f"{scratch}/pq"), sf001)
     back = P.region_partitioned_write_job(spark, sf001, f"{scratch}/part")
