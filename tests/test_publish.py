@@ -2,6 +2,7 @@
 
 import glob
 import os
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ledgerflow.operators.quality import NullKeyError
 from ledgerflow.plans import batch_jobs as B
 from ledgerflow.plans import publish_jobs as P
 from ledgerflow.sinks import files as S
+from ledgerflow.sinks.workbook_writer import write_workbooks
 from ledgerflow.sources import jdbc as J
 from ledgerflow.sources.tables import shop_orders
 from tests.compare import assert_same_rows, normalise
@@ -52,6 +54,15 @@ def test_large_json_files_are_read_in_splits(spark, scratch):
         spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
+def test_workbook_parts_are_kept_compressed(spark, scratch):
+    orders = spark.range(3_000).select(F.lit("West").alias("region"), F.col("id").alias("order_id"))
+    book = write_workbooks(orders, "region", scratch, "order_id", sheet_rows=2_000).first()
+    sheets = [s for s in zipfile.ZipFile(book["file"]).infolist() if "worksheets" in s.filename]
+    parts = sum(os.path.getsize(p) for p in glob.glob(f"{scratch}/parts/West/*"))
+    assert book["rows"] == 3_000 and len(sheets) == 2
+    assert 0 < parts < sum(s.file_size for s in sheets) / 4
+
+
 def test_parquet_and_partitioned_round_trips(spark, sf001, scratch):
     _same_as_orders(spark, P.parquet_round_trip_job(spark, sf001, f"{scratch}/pq"), sf001)
     back = P.region_partitioned_write_job(spark, sf001, f"{scratch}/part")
