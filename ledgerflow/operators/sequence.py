@@ -16,12 +16,20 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.joins import materialize
 
 _EARLIER = (Window.unboundedPreceding, -1)
+_ROWS_A_PART = 500_000
 
 
-def _laid_out(df: DataFrame, series: Column, order: Sequence[Column]) -> DataFrame:
-    """``df`` sorted by series and order, with its partition and place fixed by a checkpoint."""
-    laid = df.withColumn("__series", F.struct(series.alias("s"))).orderBy("__series", *order)
-    return materialize(laid.withColumn("__part", F.spark_partition_id()).withColumn("__at", F.monotonically_increasing_id()))
+def _laid_out(df: DataFrame, series: Column, order: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
+    """``df`` sorted by series and order, with its partition and place fixed by a checkpoint.
+
+    The second table has the same rows dealt out for windows over the series of each partition. Both have
+    more partitions the more rows there are, so that what one task sorts stays the same.
+    """
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.count() // _ROWS_A_PART)
+    keyed = df.withColumn("__series", F.struct(series.alias("s")))
+    laid = keyed.repartitionByRange(parts, "__series", *order).sortWithinPartitions("__series", *order)
+    laid = materialize(laid.withColumn("__part", F.spark_partition_id()).withColumn("__at", F.monotonically_increasing_id()))
+    return laid, laid.repartition(parts, "__part", "__series")
 
 
 def _edges(laid: DataFrame, value: Column, highest: Column | None = None, amount: Column | None = None) -> DataFrame:
@@ -56,10 +64,10 @@ def sequence_neighbours(df: DataFrame, entity: str, day: str, tiebreak: str,
 
     Rows of an entity follow each other by day, then tie-break, nulls first. Rows without an entity are one entity.
     """
-    laid = _laid_out(df, F.col(entity), [F.col(day).asc_nulls_first(), F.col(tiebreak).asc_nulls_first()])
+    laid, dealt = _laid_out(df, F.col(entity), [F.col(day).asc_nulls_first(), F.col(tiebreak).asc_nulls_first()])
     values = F.struct(*[F.col(c) for c in carry]) if carry else F.struct(F.lit(0))
-    # One row for each partition: bounded by the shuffle width.
-    rows = laid.join(F.broadcast(_edges(laid, values)), "__part")
+    # One row for each partition: there are few, as each holds many rows.
+    rows = dealt.join(F.broadcast(_edges(laid, values)), "__part")
     here = Window.partitionBy("__part", "__series").orderBy("__at")
     from_before = F.col("__series") == F.col("__head.__series")
     added = []
@@ -84,8 +92,8 @@ def highest_before(df: DataFrame, series: Column, order: str, value: str, out: s
 
     ``order`` is a whole number without nulls; rows that share it do not count for each other.
     """
-    laid = _laid_out(df, series, [F.col(order)])
-    rows = laid.join(F.broadcast(_edges(laid, F.lit(0), F.col(value))), "__part")
+    laid, dealt = _laid_out(df, series, [F.col(order)])
+    rows = dealt.join(F.broadcast(_edges(laid, F.lit(0), F.col(value))), "__part")
     here = Window.partitionBy("__part", "__series").orderBy(order).rangeBetween(*_EARLIER)
     earlier = F.when(F.col("__series") == F.col("__head.__series"), F.col("__head.highest"))
     return rows.select(*[F.col(f"`{c}`") for c in df.columns], F.greatest(F.max(value).over(here), earlier).alias(out))
@@ -93,8 +101,8 @@ def highest_before(df: DataFrame, series: Column, order: str, value: str, out: s
 
 def total_before(df: DataFrame, series: Column, order: Sequence[Column], amount: str, out: str) -> DataFrame:
     """Add ``out``: the sum of the whole number ``amount`` over all rows of the same series that come earlier."""
-    laid = _laid_out(df, series, order)
-    rows = laid.join(F.broadcast(_edges(laid, F.lit(0), amount=F.col(amount))), "__part")
+    laid, dealt = _laid_out(df, series, order)
+    rows = dealt.join(F.broadcast(_edges(laid, F.lit(0), amount=F.col(amount))), "__part")
     here = Window.partitionBy("__part", "__series").orderBy("__at").rowsBetween(*_EARLIER)
     earlier = F.when(F.col("__series") == F.col("__head.__series"), F.col("__head.rows")).otherwise(0)
     return rows.select(*[F.col(f"`{c}`") for c in df.columns], (F.coalesce(F.sum(amount).over(here), F.lit(0)) + earlier).alias(out))

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import mean_rounded, percent
-from ledgerflow.operators import ranking
+from ledgerflow.operators import ranking, sequence
 from ledgerflow.operators.aggregates import UnknownAggregateError, named_aggregate
 from ledgerflow.operators.cleaning import UnknownColumnError, drop_strict, fill_missing, rename_columns
 from ledgerflow.operators.ordering import number_in_order
@@ -102,6 +102,14 @@ def test_global_numbering(spark, table):
     assert [p for (p,) in got] == list(range(1, table.count() + 1))
 
 
+def test_sequences_take_more_partitions_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "_ROWS_A_PART", 50)
+    df = spark.range(2_000).select("id", F.lit("one customer").alias("g"), F.lit(None).cast("date").alias("d"))
+    numbered = sequence_neighbours(df, "g", "d", "id", [], prev=False, nxt=False, number="n")
+    assert numbered.rdd.getNumPartitions() == 40
+    assert all(r["n"] == r["id"] + 1 for r in numbered.collect())
+
+
 def test_percent_rounds_half_up_exactly(spark):
     df = spark.createDataFrame([(Decimal("1.00"), Decimal("8.00")), (Decimal("-1.00"), Decimal("8.00")),
                                 (Decimal("1.00"), Decimal("0.00")), (None, Decimal("3.00")),
