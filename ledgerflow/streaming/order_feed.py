@@ -16,7 +16,8 @@ the last run stopped and never repeats a file.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,23 @@ FEED_CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"',
 SINK_CSV_OPTIONS = {**FEED_CSV_OPTIONS, "header": "true"}
 DEFAULT_RUN_SECONDS = 300
 FILES_A_BATCH = 500
+LISTING_TASKS = 64
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let at most ``LISTING_TASKS`` tasks list the files of a stream that is defined or runs here.
+
+    Spark would otherwise run a task for every folder and every file of a batch, and the driver
+    would get a result from each.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), LISTING_TASKS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def keep_positive(records: DataFrame) -> DataFrame:
@@ -42,7 +60,8 @@ def read_feed_stream(spark: SparkSession, drop_dir: str, max_files_per_trigger:
     """Streaming records of every file in ``drop_dir`` (sub-folders included), oldest first."""
     reader = (spark.readStream.schema(FEED_SCHEMA).options(**FEED_CSV_OPTIONS)
               .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", max_files_per_trigger))
-    return reader.csv(drop_dir)
+    with few_listing_tasks(spark):
+        return reader.csv(drop_dir)
 
 
 def drain(start: Callable[[], StreamingQuery], seconds: float) -> None:
@@ -52,13 +71,14 @@ def drain(start: Callable[[], StreamingQuery], seconds: float) -> None:
     committed no batch in that time gets twice as long the next time, so the backlog always ends.
     """
     while True:
-        query = start()
-        try:
-            finished = query.awaitTermination(seconds)
-            progressed = query.lastProgress is not None
-        finally:
-            if query.isActive:
-                query.stop()
+        with few_listing_tasks(SparkSession.active()):
+            query = start()
+            try:
+                finished = query.awaitTermination(seconds)
+                progressed = query.lastProgress is not None
+            finally:
+                if query.isActive:
+                    query.stop()
         if finished:
             return
         if not progressed:

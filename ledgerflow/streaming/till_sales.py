@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerflow.streaming.order_feed import DEFAULT_RUN_SECONDS, drain
+from ledgerflow.streaming.order_feed import DEFAULT_RUN_SECONDS, drain, few_listing_tasks
 
 TILL_SCHEMA = ("record_no bigint, receipt_no bigint, arrived_at timestamp_ntz, sold_at timestamp_ntz, customer string, "
                "region string, sales decimal(18,2)")
@@ -83,7 +83,8 @@ def run_till_sales(spark: SparkSession, drop_dir: str, base: str, seconds: float
     checkpoints that a later run goes on from are kept beside them. Files may be taken up in any batches, as long as those
     that arrived later are not dropped first.
     """
-    records = spark.readStream.schema(TILL_SCHEMA).option("recursiveFileLookup", "true").parquet(drop_dir)
+    with few_listing_tasks(spark):
+        records = spark.readStream.schema(TILL_SCHEMA).option("recursiveFileLookup", "true").parquet(drop_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         hourly_sums(batch).write.mode("overwrite").parquet(f"{base}/hours/batch_id={batch_id}")

@@ -53,6 +53,24 @@ def test_running_totals_by_region(spark, scratch):
         [("West", 3, 23.0), ("East", 2, 4.25), (None, 1, 7.0)], key=repr)
 
 
+def test_many_files_are_listed_in_few_tasks(spark, scratch):
+    for k in range(90):
+        drop(f"{scratch}/drop/{k}", "b.csv")
+    records = feed.read_feed_stream(spark, f"{scratch}/drop")
+    queries = []
+
+    def start():
+        queries.append(records.writeStream.format("noop").option("checkpointLocation", f"{scratch}/checkpoint")
+                       .trigger(availableNow=True).start())
+        return queries[-1]
+
+    feed.drain(start, 300)
+    seen = spark.sparkContext.statusTracker()
+    stages = [seen.getStageInfo(stage) for query in queries for job in seen.getJobIdsForGroup(str(query.runId))
+              for stage in seen.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= 64
+
+
 def test_profile_and_null_keys(spark):
     count = duck_rows("SELECT count(*) FROM shop_orders", data_dir())[1][0][0]
     types = ["bigint", *["string"] * 4, "decimal(18,2)", "bigint", "double", "decimal(18,2)", "date"]
