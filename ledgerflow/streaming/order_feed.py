@@ -30,7 +30,7 @@ FEED_CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"',
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 SINK_CSV_OPTIONS = {**FEED_CSV_OPTIONS, "header": "true"}
 DEFAULT_RUN_SECONDS = 300
-FILES_A_BATCH = 500
+FILES_A_BATCH = 5_000
 LISTING_TASKS = 64
 
 

@@ -71,6 +71,16 @@ def test_many_files_are_listed_in_few_tasks(spark, scratch):
     assert stages and max(stage.numTasks for stage in stages) <= 64
 
 
+def test_hundreds_of_small_files_share_a_batch(spark, scratch):
+    os.makedirs(f"{scratch}/drop")
+    for k in range(510):
+        with open(f"{scratch}/drop/{k}.csv", "w") as out:
+            out.write(f"{k},Ann,West,1\n")
+    feed.start_feed(spark, f"{scratch}/drop", f"{scratch}/out", f"{scratch}/checkpoint")
+    assert feed.read_feed_output(spark, f"{scratch}/out").count() == 510
+    assert [name for name in os.listdir(f"{scratch}/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
 def test_profile_and_null_keys(spark):
     count = duck_rows("SELECT count(*) FROM shop_orders", data_dir())[1][0][0]
     types = ["bigint", *["string"] * 4, "decimal(18,2)", "bigint", "double", "decimal(18,2)", "date"]
