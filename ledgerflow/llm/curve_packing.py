@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.frames import in_slices, settled
-from ledgerflow.llm.tokens import shared_definition, slices, tokenizer
+from ledgerflow.llm.tokens import shared_definition, text_slices, tokenizer
 
 DIMENSIONS, BITS, HASHED = 3, 10, 256
 _PROJECTION = np.random.default_rng(11).standard_normal((HASHED, DIMENSIONS))
@@ -76,8 +76,7 @@ def pack_along_curve(docs: DataFrame, length: int = 2048, end_id: int = 1, token
         known = tokenizer(shared.value)
         end = np.array([end_id], known.id_type).tobytes()
         for batch in batches:
-            for rows in slices(list(range(batch.num_rows))):
-                part = batch.slice(rows[0], len(rows))
+            for part in text_slices(batch, 1):
                 raw = [t + end for t in known.encode(part.column(1).to_pylist())]
                 ids = [np.frombuffer(r, known.id_type) for r in raw]
                 yield pa.RecordBatch.from_arrays(

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tokens import shared_definition, slices, tokenizer
+from ledgerflow.llm.tokens import shared_definition, text_slices, tokenizer
 
 
 class FreeSpace:
@@ -103,15 +103,14 @@ def pack_token_rows(docs: DataFrame, length: int = 2048, end_id: int = 1, pad_id
         waiting: list[tuple] = []
         held = 0
         for batch in batches:
-            for rows in slices(list(range(batch.num_rows))):
-                part = batch.slice(rows[0], len(rows))
+            for part in text_slices(batch, 1):
                 for name, raw in zip(part.column(0).to_pylist(), known.encode(part.column(1).to_pylist())):
                     ids = np.frombuffer(raw + end, known.id_type)
                     waiting += [(name, k, ids[k:k + length]) for k in range(0, len(ids), length)]
                     held += len(ids)
-                if held >= tokens_at_once:
-                    yield packed(waiting, known.id_type)
-                    waiting, held = [], 0
+                    if held >= tokens_at_once:
+                        yield packed(waiting, known.id_type)
+                        waiting, held = [], 0
         if waiting:
             yield packed(waiting, known.id_type)
 

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from ledgerflow.llm import tokens
@@ -19,3 +20,9 @@ def test_ids_equal_the_library(monkeypatch):
     for part in tokens.slices(texts, 40):
         for text, raw in zip(part, cached.encode(part)):
             assert np.frombuffer(raw, cached.id_type).tolist() == library.encode(text or "", add_special_tokens=False).ids
+
+
+def test_slices_bound_the_text_and_keep_every_row():
+    batch = pa.RecordBatch.from_pydict({"n": [*range(6)], "text": ["aaaa", None, "b" * 11, "c", "", "dd"]})
+    parts = list(tokens.text_slices(batch, 1, most=6))
+    assert [part.column(0).to_pylist() for part in parts] == [[0, 1], [2, 3, 4], [5]]
