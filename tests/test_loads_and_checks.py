@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.quality import NullKeyError
 from ledgerflow.plans import batch_jobs, incremental_load, order_tests
+from ledgerflow.sinks.files import read_csv_folder
 from tests.compare import assert_same_rows, data_dir
 
 ORDER = "order_id bigint, region string, sales decimal(18,2), order_date date"
@@ -89,6 +90,31 @@ def test_csv_folder_with_its_own_columns(spark, scratch):
     assert failed.value.stage == "read"
 
 
+@pytest.fixture()
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_csv_file_is_read_in_splits(spark, scratch, small_splits, end):
+    with open(f"{scratch}/a.csv", "w", newline="") as file:
+        file.write(f"colour,weight{end}" + "".join(f'"red, ""{k}""",{k}{end}' for k in range(2_000)))
+    table = read_csv_folder(spark, scratch)
+    assert table.rdd.getNumPartitions() > 5
+    assert sorted(map(tuple, table.collect()), key=lambda r: r[1]) == [(f'red, "{k}"', k) for k in range(2_000)]
+
+
+@pytest.mark.parametrize("last, row", [('"light\nblue",7\n', ("light\nblue", "7")), ("colour,weight\n", ("colour", "weight")),
+                                       ("  \n", ("  ", None)), ('5" x,"1\n2"\n', ('5" x', "1\n2")), ("a\rb,7\n", ("a\rb", "7"))])
+def test_csv_lines_that_are_no_records_keep_their_file_whole(spark, scratch, small_splits, last, row):
+    with open(f"{scratch}/a.csv", "w", newline="") as file:
+        file.write("colour,weight\n" + "red,1\n" * 2_000 + last)
+    rows = read_csv_folder(spark, scratch).selectExpr("colour", "string(weight)").collect()
+    assert sorted(map(tuple, rows), key=repr) == sorted([("red", "1")] * 2_000 + [row], key=repr)
+
+
 @pytest.mark.parametrize("changes, stage", [({"filepath": "/nosuch"}, "read"), ({"group_col": "nosuch"}, "transform"),
                                             ({"drop_col": "nosuch"}, "clean")])
 def test_csv_folder_failures_name_their_stage(spark, scratch, changes, stage):
